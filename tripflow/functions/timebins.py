@@ -65,6 +65,18 @@ def _epoch_seconds(ts: Column) -> Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds (with microsecond fraction) since 1970-01-01 of a timestamp_ntz, session-free."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return whole.cast("double") + F.extract(F.lit("SECOND"), ts).cast("double")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """end - start in hours, for timestamp_ntz values."""
+    return (epoch_seconds(end) - epoch_seconds(start)) / 3600.0
+
+
 def to_local(utc: Column, tz: str = LOCAL_TZ) -> Column:
     """Wall-clock timestamp_ntz in `tz` of a UTC timestamp_ntz."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

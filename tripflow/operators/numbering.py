@@ -28,6 +28,18 @@ CHUNK_LINES = 1 << 16
 EXPAND_BLOCK = 1 << 16
 
 
+def collapse_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct `keys` with a `copies` count; other columns from one copy.
+
+    Copies are combined map-side before the shuffle, so a hot group of copies
+    does not land in one task.
+    """
+    payload = [c for c in df.columns if c not in keys]
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"),
+                                F.first(F.struct(*payload)).alias("_row"))
+    return out.select(*keys, "copies", *[F.col("_row")[c].alias(c) for c in payload])
+
+
 def number_lines(df: DataFrame, group: str = "flow",
                  order: tuple[str, str] = ("file_name", "line_no"),
                  chunk_lines: int = CHUNK_LINES) -> DataFrame:

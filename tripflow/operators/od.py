@@ -29,16 +29,18 @@ OD_COLUMNS = ["OBJECTID", "leg_id", "start_time", "start_node_lat", "start_node_
               "end_node_lat", "end_node_lng", "CentroidID_O", "CentroidID_D"]
 
 
-def origin_layer(flow: Column = F.col("flow")) -> Column:
+def origin_layer(flow: Column | None = None) -> Column:
     """Layer matched against start points, per flow."""
+    flow = F.col("flow") if flow is None else flow
     out = F.lit(None).cast("string")
     for f, (o, _) in FLOW_LAYERS.items():
         out = F.when(flow == f, F.lit(o)).otherwise(out)
     return out
 
 
-def destination_layer(flow: Column = F.col("flow")) -> Column:
+def destination_layer(flow: Column | None = None) -> Column:
     """Layer matched against end points, per flow."""
+    flow = F.col("flow") if flow is None else flow
     out = F.lit(None).cast("string")
     for f, (_, d) in FLOW_LAYERS.items():
         out = F.when(flow == f, F.lit(d)).otherwise(out)
