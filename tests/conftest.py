@@ -1,56 +1,3 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
+from fixtures import data_root, odd_dir, scratch_dir, small_dir, spark
 
-TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1 (and the
-small `odd` copy with nulls, repeated rows and repeated keys).
-"""
-
-from __future__ import annotations
-
-import os
-import sys
-import tempfile
-
-import pytest
-
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-    scratch = tempfile.mkdtemp(prefix="tripflow-tests-")
-    session = (SparkSession.builder.master("local[*]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows folder")
-    return path
-
-
-@pytest.fixture()
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="tripflow-run-")
+__all__ = ["data_root", "odd_dir", "scratch_dir", "small_dir", "spark"]

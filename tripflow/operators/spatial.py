@@ -134,3 +134,31 @@ def join_zones(points: DataFrame, index: ZoneIndex, x: str, y: str, layer: Colum
     return joined.select(*points.columns,
                          F.col("_z_zone_id").alias(f"{prefix}zone_id"),
                          F.col("_z_centroid_id").alias(f"{prefix}centroid_id"))
+
+
+def id_index(index: ZoneIndex) -> DataFrame:
+    """The index with the records of one (layer, cell, centroid id) gathered into one entry.
+
+    A point then matches each zone id at most once, however many records with
+    that id contain it, so per-id counts need no later de-duplication (which a
+    stream could only do with state).
+    """
+    return (index.cells.groupBy("layer", "cx", "cy", "centroid_id")
+            .agg(F.collect_list(F.struct("edges", "xmin", "ymin", "xmax", "ymax")).alias("parts")))
+
+
+def join_zone_ids(points: DataFrame, index: ZoneIndex, x: str, y: str, layer: Column,
+                  out: str, how: str = "inner") -> DataFrame:
+    """Adds `out`, each zone id (of the layer named by `layer`) with a record strictly containing (x, y)."""
+    px, py = F.col(x), F.col(y)
+    cx, cy = index.cell_of(px, py, layer)
+    keyed = points.withColumn("_lyr", layer).withColumn("_cx", cx).withColumn("_cy", cy)
+    z = id_index(index)
+    z = z.select(*[F.col(c).alias(f"_z_{c}") for c in z.columns])
+    if index.broadcast:
+        z = F.broadcast(z)
+    contains = F.exists(z["_z_parts"], lambda p: (px > p.xmin) & (px < p.xmax) & (py > p.ymin)
+                        & (py < p.ymax) & strictly_inside(px, py, p.edges))
+    cond = ((keyed["_lyr"] == z["_z_layer"]) & (keyed["_cx"] == z["_z_cx"])
+            & (keyed["_cy"] == z["_z_cy"]) & contains)
+    return keyed.join(z, cond, how).select(*points.columns, F.col("_z_centroid_id").alias(out))
