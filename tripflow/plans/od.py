@@ -171,3 +171,13 @@ def entry_point_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: internal-to-internal trips per zone pair and 15-minute interval."""
     return matrix_15min_int_int(spark, folder)
 
+
+
+def matrix_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Writes the internal matrix as the wide three-header CSV, reads it back in long form."""
+    from tripflow.plans.incremental import scratch_root
+    from tripflow.sources.matrix_csv import read_wide_csv, write_wide_csv
+    path = path or f"{scratch_root(spark, 'matrix-csv')}/matrix_15min_int_int"
+    from tripflow.operators.lineage import checkpointed
+    write_wide_csv(checkpointed(matrix_for(TripTables(spark, folder), ["internal"])), path)
+    return read_wide_csv(spark, path)
