@@ -181,3 +181,12 @@ def matrix_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = No
     from tripflow.operators.lineage import checkpointed
     write_wide_csv(checkpointed(matrix_for(TripTables(spark, folder), ["internal"])), path)
     return read_wide_csv(spark, path)
+
+
+def od_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Writes the internal-to-external OD table as nine-column CSV and reads it back by name."""
+    from tripflow.plans.incremental import scratch_root
+    from tripflow.sources.od_csv import read_od_csv, write_od_csv
+    path = path or f"{scratch_root(spark, 'od-csv')}/od_int_ext"
+    write_od_csv(od_int_ext(spark, folder), path)
+    return read_od_csv(spark, path)
