@@ -13,34 +13,34 @@ from pyspark.sql import functions as F
 
 from tripflow import LOCAL_TZ
 
-# Valid start times: date, a space or 'T', time, an optional fraction of 1 to
-# 9 digits and an optional 'Z' or +HH:MM / -HH:MM offset, around white space.
-START_TIME_PATTERN = (
-    r"^\s*(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})"
-    r"(?:\.(\d{1,9}))?(?:Z|[+-]\d{2}:\d{2})?\s*$"
+# Valid start times, once surrounding white space is cut: date, a space or 'T',
+# time, an optional fraction of 1 to 9 digits and an optional 'Z' or +HH:MM /
+# -HH:MM offset. Every field then sits at a fixed position, so only the
+# fraction needs a pattern to be pulled out.
+_CORE_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?$"
 )
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, START_TIME_PATTERN, idx)
-
-
 def parse_start_time(text: Column) -> Column:
     """UTC timestamp_ntz of a start-time text, or NULL when it is not valid.
 
     Any offset in the text is ignored: the clock reading is taken as UTC.
-    Fractions are cut (not rounded) to microseconds.
+    Fractions are cut (not rounded) to microseconds. Three pattern
+    evaluations per row (trim, shape check, fraction); the fields sit at
+    fixed positions once the text is trimmed.
     """
-    matched = text.rlike(START_TIME_PATTERN)
-    year = _part(text, 1).cast("int")
-    month = _part(text, 2).cast("int")
-    day = _part(text, 3).cast("int")
-    hour = _part(text, 4).cast("int")
-    minute = _part(text, 5).cast("int")
-    second = _part(text, 6)
-    frac = F.substring(F.rpad(_part(text, 7), 6, "0"), 1, 6)
-    secs = F.concat(second, F.lit("."), frac).cast("decimal(8,6)")
-    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (_part(text, 6).cast("int") <= 59)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    matched = t.rlike(_CORE_PATTERN)
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
+    year, month, day = part(1, 4), part(6, 2), part(9, 2)
+    hour, minute, sec = part(12, 2), part(15, 2), part(18, 2)
+    digits = F.when(F.substring(t, 20, 1) == ".", F.regexp_extract(t, r"^.{20}(\d+)", 1)).otherwise(F.lit(""))
+    frac = F.substring(F.rpad(digits, 6, "0"), 1, 6)
+    secs = F.concat(F.substring(t, 18, 2), F.lit("."), frac).cast("decimal(8,6)")
+    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (sec <= 59)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, secs)
     return F.when(matched & in_range, ts)
 
