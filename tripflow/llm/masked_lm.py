@@ -41,7 +41,8 @@ def vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
                 if len(found) > _MOST_COUNTED:
                     yield give()
                     found.clear()
-        yield give()
+        if found:
+            yield give()
 
     counts = stored(texts.select("text").mapInPandas(count, "word string, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")

@@ -1,8 +1,10 @@
 """Numpy side of the toxicity classifier: text features, training and scoring.
 
-A text's features are its distinct five-byte windows, after lower-casing and
-with every ASCII character other than a letter or digit read as a space. They
-reach into compounds and inflected forms, which whole words would miss.
+A text is seen as its five-byte windows, after lower-casing and with every ASCII
+character other than a letter or digit read as a space. They reach into compounds
+and inflected forms, which whole words would miss. A feature is that a window occurs
+at least once, at least twice or at least three times: what is harmless once may not be
+when it comes again and again.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import numpy as np
 
 WINDOW = 5
 BUCKET_BITS = 20
+LEVELS = 3
 
 
 def _byte_table() -> np.ndarray:
@@ -26,7 +29,7 @@ def _byte_table() -> np.ndarray:
 BYTES = _byte_table()
 
 
-def features(text: str | None) -> np.ndarray:
+def windows(text: str | None) -> np.ndarray:
     """Buckets of the text's five-byte windows, repeats included (null and short: few or none)."""
     raw = f" {(text or '').lower()} ".encode("utf-8", "replace")
     codes = BYTES[np.frombuffer(raw, np.uint8)]
@@ -40,31 +43,36 @@ def features(text: str | None) -> np.ndarray:
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def features(found: np.ndarray) -> np.ndarray:
+    """Distinct features of a text with the windows `found`."""
+    buckets, times = np.unique(found, return_counts=True)
+    return np.concatenate([buckets[times > level] + (level << BUCKET_BITS) for level in range(LEVELS)])
+
+
 @dataclass
 class LinearModel:
-    """score = sigmoid(bias + sum of the weights of the distinct features that a text has)."""
+    """score = sigmoid(bias + sum of the weights of the features that a text has)."""
 
-    buckets: np.ndarray
+    features: np.ndarray  # ascending
     weights: np.ndarray
     bias: float
 
     def __post_init__(self):
-        self._position = None
+        self._used = None
 
     def __getstate__(self):
-        return self.__dict__ | {"_position": None}  # made anew where it is needed
+        return self.__dict__ | {"_used": None}  # made anew where it is needed
 
     def positions(self, text: str | None) -> np.ndarray:
-        """Positions in `buckets` of those distinct features that the model uses."""
-        if self._position is None:
-            self._position = np.full(1 << BUCKET_BITS, -1, np.int32)
-            self._position[self.buckets] = np.arange(len(self.buckets), dtype=np.int32)
-        at = self._position[features(text)]
-        return np.unique(at[at >= 0])
+        """Positions in `features` of those that the text has."""
+        if self._used is None:
+            self._used = np.zeros(1 << BUCKET_BITS, bool)
+            self._used[self.features % (1 << BUCKET_BITS)] = True
+        found = windows(text)
+        return np.flatnonzero(np.isin(self.features, features(found[self._used[found]])))
 
     def score(self, text: str | None) -> float:
-        logit = self.bias + self.weights[self.positions(text)].sum()
-        return float(_sigmoid(logit))
+        return float(_sigmoid(self.bias + self.weights[self.positions(text)].sum()))
 
 
 def _sums(values: np.ndarray, rows: list[np.ndarray]):
@@ -80,7 +88,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], n_features: int,
-          prior: float, epochs: int = 400, rate: float = 0.05, decay: float = 1e-4):
+          prior: float, epochs: int = 400, rate: float = 0.05, decay: float = 3e-4):
     """Weights and bias that minimise the non-negative PU risk with the logistic loss.
 
     The risk is prior * E_p[loss(+)] + max(0, E_u[loss(-)] - prior * E_p[loss(-)]).

@@ -15,11 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.pu_model import BUCKET_BITS, LinearModel, features, train
+from tripflow.llm.pu_model import BUCKET_BITS, LEVELS, LinearModel, features, train, windows
 from tripflow.llm.storage import stored
 
 #: Most positive and most unlabelled documents to learn from, and features to use.
 MAX_POSITIVE, MAX_UNLABELLED, MAX_FEATURES = 5_000, 15_000, 1_000
+#: A feature needs so many positives, and so many standard errors more than in unlabelled text.
+MIN_POSITIVE, MIN_EXCESS = 3, 5.0
 
 
 def held_out(doc_id: Column) -> Column:
@@ -35,9 +37,9 @@ def _sample(ids: DataFrame, most: int) -> DataFrame:
 def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per batch and feature: positive and unlabelled documents that have it."""
     for batch in batches:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        counts = np.zeros((2, LEVELS << BUCKET_BITS), np.int32)
         for text, positive in zip(batch["text"], batch["positive"]):
-            counts[int(not positive), np.unique(features(text))] += 1
+            counts[int(not positive), features(windows(text))] += 1
         seen = np.flatnonzero(counts.sum(0))
         yield pd.DataFrame({"feature": seen, "p": counts[0, seen], "u": counts[1, seen]})
 
@@ -63,11 +65,13 @@ def fit(documents: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIV
         return none
     n_p, n_u = sizes[True], sizes[False]
     p, u = (F.col("p") + 0.5) / (n_p + 1), (F.col("u") + 0.5) / (n_u + 1)
+    excess = (p - u) / F.sqrt(u * (1 - u) / n_p)
     best = (sample.mapInPandas(_feature_counts, "feature long, p long, u long")
             .groupBy("feature").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
-            .orderBy(((p - u) / F.sqrt(u * (1 - u))).desc(), "feature").limit(max_features))
-    buckets = np.sort(np.array([r["feature"] for r in best.collect()], np.int64))
-    blank = LinearModel(buckets, np.zeros(len(buckets)), 0.0)
+            .where((F.col("p") >= MIN_POSITIVE) & (excess >= MIN_EXCESS))
+            .orderBy(excess.desc(), "feature").limit(max_features))
+    chosen_features = np.sort(np.array([r["feature"] for r in best.collect()], np.int64))
+    blank = LinearModel(chosen_features, np.zeros(len(chosen_features)), 0.0)
 
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,7 +79,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIV
 
     rows = sample.mapInPandas(positions, "positive boolean, at array<int>").collect()
     of = lambda kind: sorted((np.array(r["at"], np.int64) for r in rows if r["positive"] == kind), key=tuple)
-    return LinearModel(buckets, *train(of(True), of(False), len(buckets), prior))
+    return LinearModel(chosen_features, *train(of(True), of(False), len(chosen_features), prior))
 
 
 def score(text: Column, model: LinearModel) -> Column:

@@ -154,7 +154,8 @@ def _render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(out) > 5000:
             yield pd.DataFrame(out, columns=names)
             out = []
-    yield pd.DataFrame(out, columns=names)
+    if out:
+        yield pd.DataFrame(out, columns=names)
 
 
 def turns(pieces: DataFrame, transcript: str = "transcript", piece: str = "piece", text: str = "text",
