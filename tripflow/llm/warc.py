@@ -172,4 +172,5 @@ def read(archives: DataFrame, size: int = CHUNK, with_data: bool = True) -> Data
                         rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)
 
-    return archives.select("path").repartition(F.col("path")).mapInPandas(parse, schema)
+    # a fixed number of tasks: Spark would judge by the length of the paths and take one
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(parse, schema)
