@@ -8,6 +8,7 @@ from the input. The folder is the one the session names in
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +29,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Eager reliable checkpoint of `df` in the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing has been written there yet.
+
+    A folder with nothing but a stopped writer's temporary files counts as that. Any
+    other trouble is raised: a table that can't be read is not an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

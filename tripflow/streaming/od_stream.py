@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
-from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions.timebins import floor_interval, local_label, parse_start_time
+from tripflow.operators.lineage import stored_table
 from tripflow.operators.od import od_rows
 from tripflow.operators.spatial import ZoneIndex, join_zone_ids
 from tripflow.sources.legs import LEG_COLUMNS
@@ -81,19 +81,16 @@ class UpdateSink:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/commits")
-        except AnalysisException:
-            return None
+        return stored_table(self.spark, f"{self.path}/commits")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         commits = self._commits()
         if commits is not None and commits.where(F.col("batch") == batch_id).limit(1).count():
             return
-        attempt = uuid.uuid4().hex
+        attempt = f"a{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path}/data/batch={batch_id}/attempt={attempt}")
         (self.spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
-         .write.mode("errorifexists").parquet(f"{self.path}/commits/batch_id={batch_id}"))
+         .write.mode("errorifexists").parquet(f"{self.path}/commits/commit={attempt}"))
 
     def current(self, key: list[str]) -> DataFrame | None:
         """Per key, the row of the newest committed batch."""
