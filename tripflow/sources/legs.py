@@ -7,6 +7,8 @@ CSV is read as text first and cast by name afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,26 @@ SHAPEFILE_FIELD_NAMES = {
 }
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as text columns, matched by name: files may order their columns differently.
+
+    Files are read in groups of equal headers. The headers come from one pass over the
+    folder's first lines; their number is that of the files.
+    """
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    first = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    headers = first.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    if len(groups) < 2:
+        return spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    read = [spark.read.option("header", True).option("enforceSchema", False).csv(g["files"]) for g in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
+
+
 def _read_any(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+        return _read_csv(spark, path)
     return spark.read.format(fmt).load(path)
 
 
