@@ -114,4 +114,5 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], n_features:
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
         move = rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    return w, float(b)
+    # a text without any of the features is no likelier toxic than the prior says
+    return w, float(min(b, np.log(prior / (1 - prior))))
