@@ -39,7 +39,8 @@ def no_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -
 def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     mixed = mixing.mix(documents, word_count(F.col("text")))
     taken = stored(mixed.where("copies > 0").select("doc_id", "size", "target", "copies"), "taken")
-    return documents.join(taken, "doc_id")
+    # both sides have a row for each document, so neither is one to broadcast
+    return documents.join(taken.hint("merge"), "doc_id")
 
 
 STAGES = [
