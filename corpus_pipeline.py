@@ -2,7 +2,7 @@
 
 Each stage takes (spark, documents, folder), works on all that the one before has kept,
 and returns the documents that stay. The last one returns the mix: the documents taken,
-with how often each is taken.
+with how often each is taken. Ids may be null or repeat: a row is known by its id and text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from tripflow.llm.storage import stored
 from tripflow.llm.text import word_count
 
 
+def with_key(documents: DataFrame) -> DataFrame:
+    """`documents` with `_key`, equal only for rows of one id and text."""
+    return documents.withColumn("_key", F.concat_ws(" ", F.lit("id"), "doc_id", F.xxhash64("text")))
+
+
 def good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     judged = quality.judge(documents, queries.trusted(spark, folder))
     return judged.where("verdict.kept").select(documents.columns)
@@ -26,10 +31,13 @@ def not_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.group(documents, shingle=3, radius=3)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """Keeps one document of each near-duplicate group, and one of its rows if it repeats."""
+    keyed = with_key(documents)
+    groups = near_duplicates.group(keyed, shingle=3, radius=3, doc_id="_key")
+    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")), "near-duplicates")
+    # both joins and the removal of repeats need rows of one key together: one shuffle serves them
+    return (keyed.join(others.hint("merge"), "_key", "left_anti").dropDuplicates(["_key"])
+            .select(documents.columns))
 
 
 def no_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +45,13 @@ def no_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    mixed = mixing.mix(documents, word_count(F.col("text")))
-    taken = stored(mixed.where("copies > 0").select("doc_id", "size", "target", "copies"), "taken")
+    """The documents taken, with `size`, their source's `target` and `copies`; repeated rows become one."""
+    keyed = with_key(documents)
+    mixed = mixing.mix(keyed, word_count(F.col("text")), doc_id="_key")
+    taken = stored(mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first("size").alias("size"), F.first("target").alias("target"), F.sum("copies").alias("copies")), "taken")
     # both sides have a row for each document, so neither is one to broadcast
-    return documents.join(taken.hint("merge"), "doc_id")
+    return keyed.join(taken.hint("merge"), "_key").dropDuplicates(["_key"]).drop("_key")
 
 
 STAGES = [
