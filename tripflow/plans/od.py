@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.timebins import parse_start_time
-from tripflow.operators.matrix import daily_counts, interval_counts, wide_matrix
+from tripflow.operators.matrix import daily_counts, interval_counts, left_out_for_time, wide_matrix
 from tripflow.operators.numbering import expand_copies, number_lines, number_rows
 from tripflow.operators.od import FLOW_LAYERS, OD_COLUMNS, od_rows, zone_destinations, zone_origins
 from tripflow.plans.tables import TripTables
@@ -167,10 +167,11 @@ def od_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_counts(od, by=["flow"])
 
 
-def entry_point_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: internal-to-internal trips per zone pair and 15-minute interval."""
-    return matrix_15min_int_int(spark, folder)
-
+def matrix_left_out_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fully zoned OD rows that no matrix counts, as their start time is missing or unreadable."""
+    lines = od_lines(TripTables(spark, folder), FLOWS)
+    return expand_copies(left_out_for_time(lines)).select(
+        "flow", "OBJECTID", "leg_id", "start_time", "CentroidID_O", "CentroidID_D")
 
 
 def matrix_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -288,55 +288,58 @@ def leg_points_as_legs(points: DataFrame) -> DataFrame:
     return points.select(F.lit("internal").alias("flow"), "leg_id", "start_time", *COORDS)
 
 
-def _side_summary(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per leg_id: row count, multiset of `keys` values and distinct values of each coordinate.
+def _side_summary(rows: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """Per leg (columns `by`): row count, multiset of `keys` values and distinct values of each coordinate.
 
     The multiset is kept as sorted (value, count) pairs and coordinates as
     sets, so a leg delivered many times still gives a short array.
     """
     norm = [F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in COORDS]
-    base = rows.select("leg_id", *keys, *norm)
-    by_key = base.groupBy("leg_id", *keys).agg(
+    base = rows.select(*by, *keys, *norm)
+    by_key = base.groupBy(*by, *keys).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.collect_set(c).alias(f"_s_{c}") for c in COORDS],
         *[F.max(F.col(c).isNull().cast("int")).alias(f"_z_{c}") for c in COORDS])
-    return by_key.groupBy("leg_id").agg(
+    return by_key.groupBy(*by).agg(
         F.sum("_n").alias("rows"),
         F.array_sort(F.collect_list(F.struct(*keys, "_n"))).alias("multiset"),
         *[F.array_distinct(F.flatten(F.collect_list(f"_s_{c}"))).alias(f"s_{c}") for c in COORDS],
         *[F.max(f"_z_{c}").alias(f"z_{c}") for c in COORDS])
 
 
-def _covered(a: Column, b: Column, tol: float) -> Column:
-    return F.forall(a, lambda v: F.exists(b, lambda w: F.abs(v - w) <= tol))
+def _covered(a: Column, b: Column, tol: float, relative: bool) -> Column:
+    reach = lambda v, w: tol * F.greatest(F.abs(v), F.abs(w)) if relative else F.lit(tol)
+    return F.forall(a, lambda v: F.exists(b, lambda w: F.abs(v - w) <= reach(v, w)))
 
 
 def reconcile_sides(a: DataFrame, b: DataFrame, keys: list[str], mismatch: str,
-                    tol: float = COORD_TOLERANCE) -> DataFrame:
-    """Per leg_id in A or B that does not agree: rows_a, rows_b and the first failing check."""
-    sa = _side_summary(a, keys).select("leg_id", *[F.col(c).alias(f"a_{c}") for c in
+                    tol: float = COORD_TOLERANCE, relative: bool = False,
+                    by: tuple[str, ...] = ("leg_id",)) -> DataFrame:
+    """Per leg in A or B that does not agree: rows_a, rows_b and the first failing check."""
+    by = list(by)
+    sa = _side_summary(a, keys, by).select(*by, *[F.col(c).alias(f"a_{c}") for c in
                                                   ["rows", "multiset"] + [f"s_{x}" for x in COORDS]
                                                   + [f"z_{x}" for x in COORDS]])
-    sb = _side_summary(b, keys).select("leg_id", *[F.col(c).alias(f"b_{c}") for c in
+    sb = _side_summary(b, keys, by).select(*by, *[F.col(c).alias(f"b_{c}") for c in
                                                   ["rows", "multiset"] + [f"s_{x}" for x in COORDS]
                                                   + [f"z_{x}" for x in COORDS]])
-    j = sa.join(sb, "leg_id", "full")
+    j = sa.join(sb, by, "full")
     ra = F.coalesce(F.col("a_rows"), F.lit(0)).cast("bigint")
     rb = F.coalesce(F.col("b_rows"), F.lit(0)).cast("bigint")
     coords_ok = F.lit(True)
     for c in COORDS:
         coords_ok = (coords_ok & (F.col(f"a_z_{c}") == F.col(f"b_z_{c}"))
-                     & _covered(F.col(f"a_s_{c}"), F.col(f"b_s_{c}"), tol)
-                     & _covered(F.col(f"b_s_{c}"), F.col(f"a_s_{c}"), tol))
+                     & _covered(F.col(f"a_s_{c}"), F.col(f"b_s_{c}"), tol, relative)
+                     & _covered(F.col(f"b_s_{c}"), F.col(f"a_s_{c}"), tol, relative))
     status = (F.when(rb == 0, F.lit("only_a")).when(ra == 0, F.lit("only_b"))
               .when(ra != rb, F.lit("count"))
               .when(F.col("a_multiset") != F.col("b_multiset"), F.lit(mismatch))
               .when(~coords_ok, F.lit("coords")))
-    return j.select("leg_id", ra.alias("rows_a"), rb.alias("rows_b"), status.alias("status")) \
+    return j.select(*by, ra.alias("rows_a"), rb.alias("rows_b"), status.alias("status")) \
         .where(F.col("status").isNotNull())
 
 
-def _trimmed(df: DataFrame) -> DataFrame:
+def trimmed(df: DataFrame) -> DataFrame:
     return df.withColumn("start_time", F.regexp_replace(F.col("start_time"), r"^\s+|\s+$", ""))
 
 
@@ -345,7 +348,7 @@ def reconcile_leg_sources(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
     a = t.legs_of("internal").where(~F.col("file_name").endswith("_resend.csv"))
     b = leg_points_as_legs(t.leg_points)
-    return reconcile_sides(_trimmed(a), _trimmed(b), ["start_time"], "time")
+    return reconcile_sides(trimmed(a), trimmed(b), ["start_time"], "time")
 
 
 def points_od(t: TripTables) -> DataFrame:
@@ -360,7 +363,7 @@ def reconcile_od_sources(spark: SparkSession, folder: str) -> DataFrame:
     a = od_unnumbered(t, ["internal"])
     b = points_od(t)
     keys = ["start_time", "CentroidID_O", "CentroidID_D"]
-    return reconcile_sides(_trimmed(a), _trimmed(b), keys, "zones_or_time")
+    return reconcile_sides(trimmed(a), trimmed(b), keys, "zones_or_time")
 
 
 def reconcile_matrices(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.attributes import WHOLE_NUMBER_PATTERN
+from tripflow.functions.attributes import WHOLE_NUMBER_PATTERN, coerce_zone_id
 
 HEADER_ROWS = 3
 
@@ -63,8 +63,12 @@ def _zone_id(text):
         F.raise_error(F.concat(F.lit("zone id is not a whole number: "), F.coalesce(text, F.lit("NULL")))))
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Long form (CentroidID_O, CentroidID_D, dt_15, count) of the cells above 0."""
+def read_wide_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Long form (CentroidID_O, CentroidID_D, dt_15, count) of the cells above 0.
+
+    With `strict`, a zone id that is not a whole number fails the job; else it reads as null.
+    """
+    zone_id = _zone_id if strict else coerce_zone_id
     raw = spark.read.text(path).select(F.split("value", ",").alias("f"))
     first = F.col("f")[0]
     label_row = raw.where(first == "dt_15").limit(2).collect()
@@ -74,7 +78,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     is_header = (((first == "") & (F.col("f")[1] == "")) | (first == "dt_15") | (first == "CentroidID_O"))
     body = raw.where(~is_header)
     lab = F.array(*[F.lit(x) for x in labels])
-    cells = body.select(_zone_id(F.col("f")[0]).alias("CentroidID_O"), _zone_id(F.col("f")[1]).alias("CentroidID_D"),
+    cells = body.select(zone_id(F.col("f")[0]).alias("CentroidID_O"), zone_id(F.col("f")[1]).alias("CentroidID_D"),
                         F.posexplode(F.slice("f", 3, len(labels))).alias("i", "c"))
     out = cells.select("CentroidID_O", "CentroidID_D", F.element_at(lab, F.col("i") + 1).alias("dt_15"),
                        F.col("c").cast("bigint").alias("count"))
