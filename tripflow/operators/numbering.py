@@ -57,8 +57,10 @@ def number_lines(df: DataFrame, group: str = "flow",
                   F.first(F.struct(*payload)).alias("_row"))
              .withColumn("_chunk", F.floor(F.col(line_col) / chunk_lines)))
     chunk_key = [group, file_col, "_chunk"]
-    # Small table: one row per chunk. Its running sum per group is the chunk offset.
-    chunks = lines.groupBy(*chunk_key).agg(F.sum("copies").alias("_chunk_rows"))
+    # Small table: one row per chunk, counted map-side from the three key columns alone.
+    # Its running sum per group is the chunk offset.
+    chunks = (df.groupBy(group, file_col, F.floor(F.col(line_col) / chunk_lines).alias("_chunk"))
+              .agg(F.count(F.lit(1)).alias("_chunk_rows")))
     w_group = (Window.partitionBy(group).orderBy(file_col, "_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select(*chunk_key, F.coalesce(F.sum("_chunk_rows").over(w_group), F.lit(0))

@@ -6,6 +6,8 @@ collected except per-layer grid statistics and interval label lists.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tripflow.functions.timebins import parse_start_time
 from tripflow.operators.matrix import daily_counts, interval_counts, left_out_for_time, wide_matrix
 from tripflow.operators.numbering import expand_copies, number_lines, number_rows
 from tripflow.operators.od import FLOW_LAYERS, OD_COLUMNS, od_rows, zone_destinations, zone_origins
+from tripflow.operators.spatial import build_zone_index, join_zones
 from tripflow.plans.tables import TripTables
-from tripflow.sources.legs import COORDS, nan_to_null
-from tripflow.sources.zones import usable_zones
+from tripflow.sources.legs import COORDS, nan_to_null, read_leg_csv
+from tripflow.sources.zones import require_crs, usable_zones
 
 FLOWS = ["internal", "starting", "ending"]
 LEG_FIELDS = ["flow", "file_name", "line_no", "leg_id", "start_time", *COORDS]
@@ -82,6 +85,18 @@ def od_all_flows(spark: SparkSession, folder: str) -> DataFrame:
     return expand_copies(od_lines(t, FLOWS)).select("flow", *OD_COLUMNS)
 
 
+def od_from_csv(spark: SparkSession, folders: dict[str, str], zones: DataFrame) -> DataFrame:
+    """OD tables from plain leg CSV files: `folders` names the folder of each flow.
+
+    OBJECTID counts a flow's lines by file name, then by their place in the file.
+    """
+    layers = _layers(list(folders))
+    require_crs(zones, layers)
+    legs = reduce(DataFrame.unionByName, [read_leg_csv(spark, path, flow) for flow, path in folders.items()])
+    rows = od_rows(number_lines(legs), build_zone_index(usable_zones(zones, layers)))
+    return expand_copies(rows).select("flow", *OD_COLUMNS)
+
+
 def od_unnumbered(t: TripTables, flows: list[str]) -> DataFrame:
     """OD rows of every leg row without OBJECTIDs: no numbering shuffle at all."""
     index = t.index(_layers(flows))
@@ -107,7 +122,6 @@ def destination_zone_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def endpoint_zone_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every (endpoint, usable record of any layer) containing it; unmatched endpoints absent."""
-    from tripflow.operators.spatial import build_zone_index, join_zones
     t = TripTables(spark, folder)
     usable = usable_zones(t.zones)
     layers = [r.layer for r in usable.select("layer").distinct().collect()]

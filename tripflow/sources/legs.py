@@ -8,6 +8,7 @@ CSV is read as text first and cast by name afterwards.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,42 @@ SHAPEFILE_FIELD_NAMES = {
 }
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as text columns, matched by name: files may order their columns differently.
+def _csv_by_header(spark: SparkSession, path: str, **options) -> list[DataFrame]:
+    """The CSV files of a folder as text columns, one DataFrame for each different header.
 
-    Files are read in groups of equal headers. The headers come from one pass over the
-    folder's first lines; their number is that of the files.
+    The headers come from one pass over the files' first blocks; their number is that of the files.
     """
     lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
     first = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
     headers = first.groupBy("file").agg(F.min_by("value", "at").alias("header"))
     groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
-    if len(groups) < 2:
-        return spark.read.option("header", True).option("enforceSchema", False).csv(path)
-    read = [spark.read.option("header", True).option("enforceSchema", False).csv(g["files"]) for g in groups]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
+    paths = [[unquote(f) for f in g["files"]] for g in groups] if len(groups) > 1 else [path]
+    return [spark.read.options(header=True, enforceSchema=False, **options).csv(p) for p in paths]
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as text columns, matched by name: files may order their columns differently."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), _csv_by_header(spark, path))
+
+
+def read_leg_csv(spark: SparkSession, path: str, flow: str) -> DataFrame:
+    """The legs of one flow from a folder of plain CSV files, with `flow`, `file_name` and `line_no`.
+
+    Columns are found by each file's own header; a file without a needed one raises
+    ValueError. Empty start times and coordinates that are empty or NaN become null.
+    `line_no` puts a file's lines in order, with gaps: it is the start of the block that
+    a task reads plus the line's place in the task. A file's blocks but the last are as large
+    as a task's share and so have a task each, and no line is shorter than a byte.
+    """
+    types = {c: LEG_COLUMNS[c] for c in ("leg_id", "start_time", *COORDS)}
+
+    def lines(part: DataFrame) -> DataFrame:
+        place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        keys = [F.lit(flow).alias("flow"), F.col("_metadata.file_name").alias("file_name"), place.alias("line_no")]
+        typed = select_typed(part.select("*", *keys), {"flow": "string", "file_name": "string", "line_no": "bigint", **types})
+        return typed.withColumns({"start_time": F.nullif("start_time", F.lit("")), **{c: nan_to_null(c) for c in COORDS}})
+
+    return reduce(DataFrame.unionByName, map(lines, _csv_by_header(spark, path, escape='"')))
 
 
 def _read_any(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
