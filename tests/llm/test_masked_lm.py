@@ -36,6 +36,25 @@ def test_odd_rows(spark):
     assert masked_lm.score(df.limit(0), *masked_lm.fit(df.limit(0))).collect() == []
 
 
+def test_every_word_counts_however_rare(spark):
+    common = [" ".join(f"w{i}" for i in range(5000))] * 6
+    rows = [(i, t) for i, t in enumerate(common + ["rare rare rare", "once"])]
+    model = masked_lm.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = ["w1 rare w2", "w1 once w2", "w1 tree w2", "w1 \u00e9\u20ac#\u00e9\u20ac# w2", "w1 once w2 once", None]
+    tests = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, texts[0]), (0, texts[0])],
+                                  "doc_id long, text string")
+    rows = masked_lm.score(tests, *model).collect()
+    got = {r["doc_id"]: r["log_likelihood"] for r in rows}
+    assert len(rows) == 8 and got[None] == got[0] and got[5] == 0
+    assert np.isclose(got[0] - got[1], np.log(2.5 / 0.5))
+    assert got[1] >= got[2] > got[3] > -200
+    others = model[2]
+    words = others.counts.where(~others.counts["word"].isin(list(model[0].number)))
+    share = words.select(others.log_share(words["word"], words["n"]).alias("x")).toPandas()["x"]
+    assert len(share) == others.distinct == 5002 - 4094
+    assert np.isclose(np.exp(share).sum(), 1 - (others.distinct + 1) / 2 / (others.total + 0.5))
+
+
 def test_probabilities_add_up():
     network = WindowNetwork.from_counts(np.arange(4096.0))
     network.learn(np.array([0, 0, 5, 9, 5, 9, 700, 0, 0]))

@@ -3,7 +3,9 @@
 A small window network predicts every word from the two words before and after it. The
 sum of these conditional log-probabilities (the pseudo-likelihood) scores a document.
 
-The vocabulary comes from word counts over the whole corpus. For training, every task
+The network has a class for each of the most frequent words and one for all others. Which
+of the others it is follows from the word counts of the whole corpus, and for a word that
+the corpus doesn't have, from its spelling. For training, every task
 runs gradient descent over its own documents from common starting weights, and Spark
 averages the results by words seen; a round takes its share of the documents, so that
 after all rounds each has been used once. Scoring is one more pass.
@@ -13,10 +15,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.storage import stored
@@ -27,8 +30,29 @@ ROUNDS = 2
 _MOST_COUNTED = 1_000_000
 
 
-def vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The most frequent words of column `text`, lower-cased, and counts by word number.
+@dataclass
+class OtherWords:
+    """How likely each word is among those without a class of their own.
+
+    Every count gives half an occurrence to the words that the corpus doesn't have. They share
+    this by their spelling, but none gets more than a word that occurs once.
+    """
+    counts: DataFrame    # word, n: all words of the corpus
+    total: int           # occurrences of the other words
+    distinct: int
+    spelling: list[float]  # log-probability of each byte; a blank ends the word
+
+    def log_share(self, word: Column, n: Column) -> Column:
+        """log p(word | no class of its own); `n` is its count, null if the corpus doesn't have it."""
+        byte = lambda i: F.conv(F.substring(F.hex(word), 2 * i - 1, F.lit(2)), 16, 10).cast("int")
+        spelled = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), F.lit(self.spelling[ord(" ")]),
+                              lambda sum_, i: sum_ + F.get(F.lit(self.spelling), byte(i)))
+        unseen = F.least(F.lit(0.0), spelled + float(np.log(self.distinct + 1))) + float(np.log(0.5))
+        return F.when(n.isNull(), unseen).otherwise(F.log(n - 0.5)) - float(np.log(self.total + 0.5))
+
+
+def vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray, OtherWords]:
+    """The most frequent words of column `text`, lower-cased, counts by word number, and all other words.
 
     Ties go by code point. Numbers 0 and 1 are the text's edge and all other words.
     """
@@ -47,11 +71,15 @@ def vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = stored(texts.select("text").mapInPandas(count, "word string, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     numbers = np.zeros(VOCABULARY)
     numbers[2:2 + len(top)] = [r["n"] for r in top]
     numbers[UNKNOWN] = total - numbers.sum()
-    return [r["word"] for r in top], numbers
+    words = [r["word"] for r in top]
+    letters = np.frombuffer("".join(w + " " for w in words).encode(), np.uint8)
+    seen = np.bincount(letters, minlength=256) + 1
+    return words, numbers, OtherWords(counts, int(numbers[UNKNOWN]), distinct - len(top),
+                                      np.log(seen / seen.sum()).tolist())
 
 
 class Reader:
@@ -60,12 +88,18 @@ class Reader:
     def __init__(self, words: list[str]):
         self.number = {w: i + 2 for i, w in enumerate(words)}
 
-    def __call__(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers, and for each the position of its text."""
+    def __call__(self, texts, others: list[str] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers, and for each the position of its text.
+
+        `others` is given each text's words without a number of their own, parted by blanks.
+        """
         of, gap = self.number.get, [EDGE] * SIDE
         flat, sizes = list(gap), []
         for text in texts:
-            ids = [of(w, UNKNOWN) for w in (text or "").lower().split()]
+            words = (text or "").lower().split()
+            ids = [of(w, UNKNOWN) for w in words]
+            if others is not None:
+                others.append(" ".join([w for w, i in zip(words, ids) if i == UNKNOWN]))
             flat += ids
             flat += gap
             sizes.append(len(ids) + SIDE)
@@ -73,9 +107,12 @@ class Reader:
         return np.array(flat, np.int64), owner
 
 
-def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Reader, WindowNetwork]:
-    """The word numbers and the network trained on column `text`; its size doesn't depend on the corpus."""
-    words, counts = vocabulary(texts)
+def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Reader, WindowNetwork, OtherWords]:
+    """The word numbers, the network trained on column `text`, and the words without a class in it.
+
+    The network's size doesn't depend on the corpus; the table of other words grows with it.
+    """
+    words, counts, others = vocabulary(texts)
     reader, network = Reader(words), WindowNetwork.from_counts(counts)
     for turn in range(rounds):
         start = network
@@ -94,23 +131,31 @@ def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Reader, WindowNetwork]:
                  .groupBy("block").agg(F.array(*weighted).alias("w")).collect())
         if means:
             network = start.from_flat(np.array([r["w"] for r in sorted(means, key=lambda r: r["block"])]))
-    return reader, network
+    return reader, network, others
 
 
-def score(documents: DataFrame, reader: Reader, network: WindowNetwork,
+def score(documents: DataFrame, reader: Reader, network: WindowNetwork, others: OtherWords,
           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) for every row of `documents`.
 
     `log_likelihood` is the sum over the text's words, `per_word` the mean. Null and empty
     texts have 0 words, the sum 0 and no mean.
     """
-    @F.pandas_udf("n long, sum double")
+    @F.pandas_udf("n long, sum double, others string")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        flat, owner = reader(texts)
+        without_class: list[str] = []
+        flat, owner = reader(texts, without_class)
         at, logs = network.log_probabilities(flat)
         return pd.DataFrame({"n": np.bincount(owner[at], minlength=len(texts)),
-                             "sum": np.bincount(owner[at], logs, len(texts))})
-
-    scored = documents.select(F.col(doc_id).alias("doc_id"), judged(F.col(text)).alias("s"))
-    return scored.select("doc_id", F.col("s.n").alias("n_words"), F.col("s.sum").alias("log_likelihood"),
-                         F.when(F.col("s.n") > 0, F.col("s.sum") / F.col("s.n")).alias("per_word"))
+                             "sum": np.bincount(owner[at], logs, len(texts)), "others": without_class})
+
+    # ids may be null or repeat, so rows get a number, which is fixed once they are stored
+    scored = stored(documents.select(F.col(doc_id).alias("doc_id"), judged(F.col(text)).alias("s"))
+                    .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")), "scores")
+    rare = scored.where("others <> ''").select("row", F.explode(F.split("others", " ")).alias("word"))
+    shares = (rare.join(others.counts.hint("merge"), "word", "left")
+              .groupBy("row").agg(F.sum(others.log_share(F.col("word"), F.col("n"))).alias("more")))
+    total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+    return scored.drop("others").join(shares.hint("merge"), "row", "left").select(
+        "doc_id", F.col("n").alias("n_words"), total.alias("log_likelihood"),
+        F.when(F.col("n") > 0, total / F.col("n")).alias("per_word"))
