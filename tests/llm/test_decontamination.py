@@ -52,6 +52,16 @@ def test_equals_a_search_of_all_windows(spark):
     assert left == {d[0] for d in documents} - {d for d, _ in want}
 
 
+def test_passages_with_another_ending(spark):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n)]
+    items = [(i, words(50)) for i in range(40)]
+    documents = [(i, " ".join(item[:-5] + words(5)), "x") for i, item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    got = leaks(spark.createDataFrame(documents, SCHEMA), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(40)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     item = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")

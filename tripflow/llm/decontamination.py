@@ -1,11 +1,12 @@
 """Finds passages of benchmark items in documents, exact or slightly changed.
 
 A document is searched in windows as long as the item. Where one of its five-word
-shingles occurs in an item, the window that would line up with that item gets a
-SimHash fingerprint; similar texts of that kind share a shingle, so no other window
-matters. An index over bit blocks brings together all windows and items of one length
-whose fingerprints differ in at most `radius` bits, and the similarity of their shingles
-decides. Everything is built from Spark's own expressions.
+shingles occurs in an item, the window that would line up with that item is taken;
+similar texts of that kind share a shingle, so no other window matters. A window that is
+similar enough lacks only a few of the item's shingles. Of one more than those few, it has
+at least one: an index over that many, the rarest, brings together windows and items, and
+the similarity of all their shingles decides. Everything is built from Spark's own
+expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tripflow.llm.text import bound, runs
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 12
 #: Rows of item shingles that are broadcast in one pass over the documents.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -34,21 +34,21 @@ def shingles(word_list: Column) -> Column:
     return F.coalesce(runs(word_list, SHINGLE, lambda run: F.xxhash64(run)), F.array().cast("array<bigint>"))
 
 
-def simhash(word_list: Column) -> Column:
-    """64 bits, each set if more than half of the words' hashes have it."""
-    def fingerprint(h: Column) -> Column:
-        ones = lambda b: F.aggregate(h, F.lit(0), lambda n, x: n + F.getbit(x, b).cast("int"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: F.when(
-            2 * ones(b) > F.size(h), bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))
-        ).otherwise(bits))
-    return bound(F.transform(word_list, lambda w: F.xxhash64(w)), fingerprint)
+def with_index(items: DataFrame, min_similarity: float) -> DataFrame:
+    """`items` with `item_index`: shingles of which every window that is similar enough has one.
 
-
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint cut into radius + 1 blocks, of which one is equal in any near fingerprint."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1)
-                     for a, b in zip(edges, edges[1:])])
+    The similarity is at most the share of the item's shingles that the window has, so that
+    the rest may be missing. Shingles of few items come first.
+    """
+    n = F.size("item_shingles")
+    few = n - F.ceil(n * min_similarity - 1e-9) + 1
+    each = items.select("item_id", "size", "item_shingles", F.explode("item_shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
+    ordered = F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"]
+    # equal items with equal ids are one
+    return (each.distinct().join(often, "shingle").groupBy("item_id", "size", "item_shingles")
+            .agg(ordered.alias("ordered")).select("item_id", "size", "item_shingles", F.slice(
+                "ordered", F.lit(1), few.cast("int")).alias("item_index")))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -59,8 +59,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS,
-          max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+          min_similarity: float = MIN_SIMILARITY, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """(doc_id, text_hash, item_id, similarity, first_word) for each document and item it holds.
 
     `benchmark` has item_id and text. `first_word` is where the most similar window starts,
@@ -68,10 +67,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     shorter than the item is one window. Repeated rows are reported once, equal items each.
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    items = stored(items.select(
-        "item_id", F.size("words").alias("size"), shingles(F.col("words")).alias("item_shingles"),
-        blocks(simhash(F.col("words")), radius).alias("item_blocks"),
-        simhash(F.col("words")).alias("item_print")), "items")
+    items = stored(with_index(items.select("item_id", F.size("words").alias("size"), shingles(
+        F.col("words")).alias("item_shingles")), min_similarity), "items")
     known = stored(items.select("size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct(), "shingles")
 
     w = F.col("words")
@@ -91,14 +88,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                      F.slice("words", F.col("first_word") + 1, F.col("size")).alias("window"))
              for i in range(passes)]
     windows = stored(reduce(DataFrame.unionByName, found).distinct(), "windows")
-    marked = (windows.withColumn("print", simhash(F.col("window")))
-              .withColumn("blocks", blocks(F.col("print"), radius))
-              .withColumn("shingles", shingles(F.col("window"))))
-    indexed = marked.select("*", F.posexplode("blocks").alias("block", "value"))
-    item_index = items.select("*", F.posexplode("item_blocks").alias("block", "value"))
-    first_equal = F.array_position(F.zip_with("blocks", "item_blocks", lambda x, y: x == y), True) - 1
-    near = (indexed.join(item_index, ["size", "block", "value"]).where(F.col("block") == first_equal)
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    indexed = (windows.withColumn("shingles", shingles(F.col("window"))).drop("window")
+               .select("*", F.explode(F.array_distinct("shingles")).alias("shingle")))
+    item_index = items.select("*", F.explode("item_index").alias("shingle"))
+    # a pair meets at each indexed shingle that both have; it is compared at the first one
+    first_shared = F.get(F.filter("item_index", lambda x: F.array_contains("shingles", x)), F.lit(0))
+    near = (indexed.join(item_index, ["size", "shingle"]).where(F.col("shingle") == first_shared)
             .withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= min_similarity))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("first")))
