@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tripflow.llm.quality import judge
+from tripflow.llm.quality import judge, log_ratios
 
 SCHEMA = "doc_id long, text string, measures string"
 
@@ -50,6 +50,13 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert all(r["kept"] == (r["doc_id"] is None or r["doc_id"] < 400) for r in got)
 
 
+def test_all_trusted_documents_count(spark):
+    df = spark.createDataFrame([(i, f"w{i} w{i + 1} w{i + 2}", "") for i in range(60)] + [(None, "a b", "")], SCHEMA)
+    trusted = df.select("doc_id").where("doc_id < 40")
+    weights = lambda **options: log_ratios(df, trusted.union(trusted), buckets=64, **options).first()["weights"]
+    assert weights(max_broadcast_ids=5) == weights()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert judge(df, df.select("doc_id")).collect() == []

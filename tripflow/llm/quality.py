@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.text import bound, runs, words
 
 BUCKETS = 1 << 13
-#: Trusted documents to count at most; their ids are broadcast.
-MAX_TRUSTED = 100_000
+#: Ids of trusted documents that are broadcast; more of them are joined by a shuffle.
+MAX_BROADCAST_IDS = 100_000
 #: Least mean log ratio of a document that is kept.
 MIN_LOG_RATIO = -0.1
 REPEAT_WINDOW = 8
@@ -85,17 +85,18 @@ def base_measures(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
-               text: str = "text", buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> DataFrame:
+               text: str = "text", buckets: int = BUCKETS,
+               max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """One row with `weights`: for each bucket, log(p_trusted / p_raw), add-one smoothed.
 
-    Every document counts for the raw corpus. Of `trusted_ids` (one column), at most
-    `max_trusted` count, taken in the order of their hashes.
+    Every document counts for the raw corpus, and those in `trusted_ids` (one column) for the
+    trusted texts too.
     """
     name = trusted_ids.columns[0]
-    trusted = (trusted_ids.select(F.col(name).alias("_trusted")).where("_trusted is not null")
-               .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted).distinct())
+    trusted = (trusted_ids.select(F.col(name).alias("_trusted")).where("_trusted is not null").distinct())
+    few = trusted.count() <= max_broadcast_ids
     flagged = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        F.broadcast(trusted), F.col("_id") == F.col("_trusted"), "left")
+        trusted.hint("broadcast" if few else "merge"), F.col("_id") == F.col("_trusted"), "left")
     w = F.col("_words")
     ending = lambda c: F.substring(c, -3, 3)
     following = F.slice(w, 2, F.greatest(F.size(w), F.lit(1)))
@@ -114,14 +115,14 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_
 
 def judge(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",
           min_log_ratio: float = MIN_LOG_RATIO, buckets: int = BUCKETS,
-          max_trusted: int = MAX_TRUSTED) -> DataFrame:
+          max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """`documents` with the structs `measures` and `verdict` (`log_ratio`, `kept`).
 
     A document is kept if no base rule fails and its log ratio reaches
     `min_log_ratio`. Null, empty and blank texts have no words and fail. Columns
     named `measures` or `verdict` are replaced; all others, and repeated rows, stay.
     """
-    weights = log_ratios(documents, trusted_ids, doc_id, text, buckets, max_trusted)
+    weights = log_ratios(documents, trusted_ids, doc_id, text, buckets, max_broadcast_ids)
     n = F.col("measures.n_words")
     judged = (base_measures(documents, text).withColumn("_weights", weights.scalar())
               .withColumn("_ratio", F.when(n > 0, F.aggregate(
