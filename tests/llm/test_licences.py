@@ -42,5 +42,12 @@ def test_rules(spark):
     assert scan(df.limit(0)).collect() == []
 
 
+def test_sentences_of_the_caller(spark):
+    texts = [(1, "Some text.\nDedicated to the public domain."), (2, "MIT License"), (3, None), (4, "")]
+    rows = scan(spark.createDataFrame(texts, "doc_id long, text string"),
+                known={"public": ["Dedicated to the public domain."]}, rules=[("Public-domain", ["public"])]).collect()
+    assert [tuple(r) for r in rows] == [(1, ["public"], ["Public-domain"])]
+
+
 def test_every_known_sentence_is_hinted_at():
     assert all(re.search(HINTS, s) for variants in SENTENCES.values() for s in variants)

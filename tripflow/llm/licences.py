@@ -66,7 +66,7 @@ RULES = [
 #: Licences whose identifiers begin like those of another, which then doesn't count.
 LONGER = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Every known sentence has one of these, so that other texts need no cutting.
+#: Every sentence above has one of these, so that other texts need no cutting.
 HINTS = r"(?i)licen[sc]e|licensed|permission|permitted|redistribut|free\s+software|rights\s+reserved"
 
 
@@ -103,7 +103,8 @@ def scan(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined = lambda ids: F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
     met = lambda ids: F.array_compact(F.array(*[
         F.when(F.contains(joined(ids), F.lit("|" + "|".join(rule) + "|")), F.lit(name)) for name, rule in rules]))
-    found = (documents.where(F.col(text).rlike(HINTS))
+    hinted = F.col(text).rlike(HINTS) if known is SENTENCES else F.lit(True)
+    found = (documents.where(hinted)
              .select(F.col(doc_id).alias("doc_id"), F.transform(sentences(F.col(text)), name_them).alias("ids"))
              .where(F.size(F.flatten("ids")) > 0)
              .withColumn("names", F.array_distinct(F.flatten(F.transform("ids", met)))))
