@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (decontamination, licences, masked_lm, mixing, near_duplicates, quality, token_counts,
-                          toxicity, warc)
+from tripflow.llm import (decontamination, licences, masked_lm, mixing, near_duplicates, quality, sentence_pieces,
+                          token_counts, toxicity, warc)
 from tripflow.llm.storage import shared_path
 from tripflow.llm.text import word_count
 
@@ -89,3 +89,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                               toxicity_score(spark, folder, documents).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's sentence pieces and of the text that they decode to."""
+    model = sentence_pieces.load(token_counts.vocabulary_path("piece_bpe_32k.model"))
+    encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.encode(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
