@@ -99,3 +99,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(sentence_pieces.decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the one with most periods, and digests of all."""
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        a["length"] * b["period"] < b["length"] * a["period"], b).otherwise(a))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                                F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
