@@ -260,5 +260,8 @@ def decode(ids: Column, model: PieceModel) -> Column:
     """The text that each array of piece ids stands for; null and empty ones: an empty text."""
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array((model.decode(x or []) for x in lists.to_pylist()), pa.string())
+        # one text's ids at a time: as Python numbers they take many times their space
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        flat, ends = lists.flatten().to_numpy(), np.cumsum(sizes)
+        return pa.array((model.decode(flat[a:b].tolist()) for a, b in zip(ends - sizes, ends)), pa.string())
     return texts(ids)
