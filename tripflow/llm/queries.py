@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (decontamination, licences, masked_lm, mixing, near_duplicates, quality, sentence_pieces,
-                          token_counts, toxicity, warc)
+from tripflow.llm import (decontamination, licences, masked_lm, mixing, near_duplicates, prefix_trie, quality,
+                          sentence_pieces, token_counts, toxicity, warc)
 from tripflow.llm.storage import shared_path
 from tripflow.llm.text import word_count
 
@@ -112,3 +112,12 @@ def run_digests(found: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame, shard_turns: int = prefix_trie.SHARD_TURNS) -> DataFrame:
+    """All nodes of the trie of `turns` (conv_id, place, role, text), with a digest of the conversations ending there."""
+    known = prefix_trie.paths(turns, "conv_id", "place", ["role", "text"], word_count(F.col("text")), conversations)
+    nodes, ends = prefix_trie.trie(known, shard_turns)
+    return nodes.join(prefix_trie.digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
