@@ -43,7 +43,8 @@ def closed_rings(geometry: Column) -> Column:
     return F.transform(geometry, close)
 
 
-def _ring_edges(ring: Column) -> Column:
+def ring_edge_list(ring: Column) -> Column:
+    """Edges of one closed ring: array<struct<ax, ay, bx, by>>."""
     n = F.greatest(F.size(ring) - 1, F.lit(0))
     return F.transform(
         F.slice(ring, 1, n),
@@ -54,7 +55,7 @@ def _ring_edges(ring: Column) -> Column:
 
 def ring_edges(geometry: Column) -> Column:
     """All edges of all rings, each ring closed: array<struct<ax, ay, bx, by>>."""
-    return F.flatten(F.transform(closed_rings(geometry), _ring_edges))
+    return F.flatten(F.transform(closed_rings(geometry), ring_edge_list))
 
 
 def _cross(e, px: Column, py: Column) -> Column:
