@@ -1,12 +1,14 @@
 """Finds passages of benchmark items in documents, exact or slightly changed.
 
 A document is searched in windows as long as the item. Where one of its five-word
-shingles occurs in an item, the window that would line up with that item is taken;
-similar texts of that kind share a shingle, so no other window matters. A window that is
-similar enough lacks only a few of the item's shingles. Of one more than those few, it has
-at least one: an index over that many, the rarest, brings together windows and items, and
-the similarity of all their shingles decides. Everything is built from Spark's own
-expressions.
+shingles occurs in an item, the window that would line up with that item gets a SimHash
+fingerprint; similar texts of that kind share a shingle, so no other window matters.
+
+Fingerprints are cut into blocks. Two that differ in at most `radius` bits differ in few
+bits within some block, so an index that lists each item's blocks with up to that many
+bits changed brings together all windows and items within the radius. The similarity of
+their shingles, weighted by how often they occur, then decides. Everything is built from
+Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from tripflow.llm.text import bound, runs
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
+#: Most bits in which fingerprints may differ, and blocks that they are cut into.
+RADIUS, BLOCKS = 19, 5
 #: Rows of item shingles that are broadcast in one pass over the documents.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -34,21 +38,39 @@ def shingles(word_list: Column) -> Column:
     return F.coalesce(runs(word_list, SHINGLE, lambda run: F.xxhash64(run)), F.array().cast("array<bigint>"))
 
 
-def with_index(items: DataFrame, min_similarity: float) -> DataFrame:
-    """`items` with `item_index`: shingles of which every window that is similar enough has one.
+def simhash(word_list: Column) -> Column:
+    """64 bits, each set if more than half of the words' hashes have it."""
+    def fingerprint(h: Column) -> Column:
+        ones = lambda b: F.aggregate(h, F.lit(0), lambda n, x: n + F.getbit(x, b).cast("int"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: F.when(
+            2 * ones(b) > F.size(h), bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))
+        ).otherwise(bits))
+    return bound(F.transform(word_list, lambda w: F.xxhash64(w)), fingerprint)
 
-    The similarity is at most the share of the item's shingles that the window has, so that
-    the rest may be missing. Shingles of few items come first.
+
+def blocks(fingerprint: Column) -> Column:
+    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    return F.array(*[F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1)
+                     for a, b in zip(edges, edges[1:])])
+
+
+def within(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """`windows` (size, print) joined to all `items` (size, item_print) of their size within `radius` bits.
+
+    Of all blocks, one holds at most radius / BLOCKS of the differing bits, rounded down.
+    A pair that meets in several blocks is kept in the first.
     """
-    n = F.size("item_shingles")
-    few = n - F.ceil(n * min_similarity - 1e-9) + 1
-    each = items.select("item_id", "size", "item_shingles", F.explode("item_shingles").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
-    ordered = F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"]
-    # equal items with equal ids are one
-    return (each.distinct().join(often, "shingle").groupBy("item_id", "size", "item_shingles")
-            .agg(ordered.alias("ordered")).select("item_id", "size", "item_shingles", F.slice(
-                "ordered", F.lit(1), few.cast("int")).alias("item_index")))
+    few = radius // BLOCKS
+    widest = -(-64 // BLOCKS)
+    changes = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << widest) - 1).cast("long")), lambda m: F.bit_count(m) <= few)
+    index = (items.select("*", F.posexplode(blocks(F.col("item_print"))).alias("block", "own"))
+             .select("*", F.explode(changes).alias("change"))
+             .withColumn("value", F.col("own").bitwiseXOR(F.col("change"))).drop("own", "change"))
+    keyed = windows.select("*", F.posexplode(blocks(F.col("print"))).alias("block", "value"))
+    differ = F.col("print").bitwiseXOR(F.col("item_print"))
+    first = F.array_position(F.transform(blocks(differ), lambda x: F.bit_count(x) <= few), True) - 1
+    return (keyed.join(index, ["size", "block", "value"])
+            .where((F.bit_count(differ) <= radius) & (F.col("block") == first)).drop("block", "value"))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -58,28 +80,35 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _runs_of(documents: DataFrame, n: int) -> DataFrame:
+    """`documents` (words) once for each run of n words, with its place `at` and hash `shingle`."""
+    w = F.col("words")
+    tail = lambda i: F.slice(w, i, F.greatest(F.size(w), F.lit(1))).alias(f"w{i}")
+    # runs that reach beyond the last word have nulls there and are left out
+    return (documents.select("*", F.posexplode(F.arrays_zip(*[tail(i) for i in range(1, n + 1)])).alias("at", "run"))
+            .where(F.col("at") <= F.size("words") - n)
+            .withColumn("shingle", F.xxhash64(F.array(*[F.col(f"run.w{i}") for i in range(1, n + 1)]))).drop("run"))
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          min_similarity: float = MIN_SIMILARITY, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+          min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS,
+          max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """(doc_id, text_hash, item_id, similarity, first_word) for each document and item it holds.
 
     `benchmark` has item_id and text. `first_word` is where the most similar window starts,
-    counted from 0. Null texts and items of fewer than five words match nothing; a document
-    shorter than the item is one window. Repeated rows are reported once, equal items each.
+    counted from 0. Items of fewer than five words are found where they stand word for word;
+    null texts and those without words match nothing. A document shorter than the item is
+    one window. Repeated rows are reported once, equal items each.
     """
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    items = stored(with_index(items.select("item_id", F.size("words").alias("size"), shingles(
-        F.col("words")).alias("item_shingles")), min_similarity), "items")
+    listed = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    ids = stored(listed.select("item_id", F.size("words").alias("size"), "words", F.xxhash64("words").alias("item")), "items")
+    items = stored(ids.where(F.size("words") >= SHINGLE).dropDuplicates(["size", "item"]).select(
+        "item", "size", shingles(F.col("words")).alias("item_shingles"), simhash(F.col("words")).alias("item_print")), "prints")
     known = stored(items.select("size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct(), "shingles")
 
-    w = F.col("words")
-    tail = lambda n: F.slice(w, n, F.greatest(F.size(w), F.lit(1))).alias(f"w{n}")
-    # runs that reach beyond the last word have nulls there and are left out below
-    placed = (documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                               plain_words(F.col(text)).alias("words"))
-              .select("doc_id", "text_hash", "words", F.posexplode(
-                  F.arrays_zip(*[tail(n) for n in range(1, SHINGLE + 1)])).alias("at", "run"))
-              .where(F.col("at") <= F.size("words") - SHINGLE)
-              .withColumn("shingle", F.xxhash64(F.array(*[F.col(f"run.w{n}") for n in range(1, SHINGLE + 1)]))))
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                             plain_words(F.col(text)).alias("words"))
+    placed = _runs_of(texts, SHINGLE)
     passes = max(1, -(-known.count() // max_broadcast_rows))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("size")))
     found = [placed.join(F.broadcast(known.where(F.pmod("shingle", F.lit(passes)) == i)), "shingle")
@@ -87,18 +116,22 @@ def leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
              .select("doc_id", "text_hash", "size", "first_word",
                      F.slice("words", F.col("first_word") + 1, F.col("size")).alias("window"))
              for i in range(passes)]
-    windows = stored(reduce(DataFrame.unionByName, found).distinct(), "windows")
-    indexed = (windows.withColumn("shingles", shingles(F.col("window"))).drop("window")
-               .select("*", F.explode(F.array_distinct("shingles")).alias("shingle")))
-    item_index = items.select("*", F.explode("item_index").alias("shingle"))
-    # a pair meets at each indexed shingle that both have; it is compared at the first one
-    first_shared = F.get(F.filter("item_index", lambda x: F.array_contains("shingles", x)), F.lit(0))
-    near = (indexed.join(item_index, ["size", "shingle"]).where(F.col("shingle") == first_shared)
+    windows = stored(reduce(DataFrame.unionByName, found).distinct().select(
+        "doc_id", "text_hash", "size", "first_word", simhash(F.col("window")).alias("print"),
+        shingles(F.col("window")).alias("shingles")), "windows")
+    near = (within(windows, items.select("item", "size", "item_print"), radius)
+            .join(items.select("item", "size", "item_shingles"), ["item", "size"])
             .withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
-            .where(F.col("similarity") >= min_similarity))
+            .where(F.col("similarity") >= min_similarity)
+            .select("doc_id", "text_hash", "item", "size", "similarity", "first_word"))
+    for r in ids.where(F.size("words") < SHINGLE).select("size").distinct().collect():
+        short = ids.where(F.size("words") == r["size"]).select("item", "size", F.xxhash64("words").alias("shingle")).distinct()
+        near = near.unionByName(_runs_of(texts, r["size"]).join(short, "shingle").select(
+            "doc_id", "text_hash", "item", "size", F.lit(1.0).alias("similarity"), F.col("at").alias("first_word")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("first")))
-    return near.groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best")).select(
-        "doc_id", "text_hash", "item_id", "best.similarity", (-F.col("best.first")).alias("first_word"))
+    return (near.groupBy("doc_id", "text_hash", "item", "size").agg(best.alias("best"))
+            .join(ids.select("item_id", "item", "size").distinct(), ["item", "size"])
+            .select("doc_id", "text_hash", "item_id", "best.similarity", (-F.col("best.first")).alias("first_word")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
