@@ -58,28 +58,60 @@ def ring_edges(geometry: Column) -> Column:
     return F.flatten(F.transform(closed_rings(geometry), ring_edge_list))
 
 
-def _cross(e, px: Column, py: Column) -> Column:
-    # Sign tells the side of P relative to edge A->B. With vertices on a binary
-    # grid and P near the edge, both differences are exact, so a point exactly
-    # on the edge gives exactly 0.
-    return (e.bx - e.ax) * (py - e.ay) - (e.by - e.ay) * (px - e.ax)
+def _exact_sign(factors: Column) -> Column:
+    """The sign (-1.0, 0.0, 1.0) of the exact sum of a * b over array<struct<a, b>>.
+
+    Each product is split into its rounded value and the rest, which is a double too. The
+    parts are then added up again and again, each time keeping what rounding loses, until
+    nothing of the sum is lost.
+    """
+    high = lambda v: v * 134217729.0 - (v * 134217729.0 - v)     # the upper half of a double's digits
+    def parts(f):
+        a, b, p = f.a, f.b, f.a * f.b
+        rest = ((high(a) * high(b) - p) + high(a) * (b - high(b)) + (a - high(a)) * high(b)) + (a - high(a)) * (b - high(b))
+        return F.array(p, rest)
+
+    def add(acc, v):
+        total = acc.total + v
+        lost = (acc.total - (total - (total - acc.total))) + (v - (total - acc.total))
+        return F.struct(total.alias("total"), F.concat(acc.lost, F.array(lost)).alias("lost"))
+
+    none = F.struct(F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("lost"))
+    again = lambda terms, _: F.aggregate(terms, none, add, lambda acc: F.concat(acc.lost, F.array(acc.total)))
+    terms = F.aggregate(F.sequence(F.lit(1), F.lit(8)), F.flatten(F.transform(factors, parts)), again)
+    return F.signum(F.aggregate(terms, F.lit(0.0), lambda x, v: x + v))
+
+
+def side(e, px: Column, py: Column) -> Column:
+    """Above, below or exactly 0 as (px, py) lies left of, right of or on the line of edge `e`.
+
+    The cross product decides where it is larger than its rounding errors can be; near the
+    line its exact value does.
+    """
+    left, right = (e.bx - e.ax) * (py - e.ay), (e.by - e.ay) * (px - e.ax)
+    def difference(a, b):       # rounded, and what rounding lost
+        d = a - b
+        return d, (a - (d + (a - d))) + ((a - d) - b)
+    products = ((difference(e.bx, e.ax), difference(py, e.ay)), (difference(e.ay, e.by), difference(px, e.ax)))
+    exact = _exact_sign(F.array(*[F.struct(a.alias("a"), b.alias("b")) for x, y in products for a in x for b in y]))
+    return F.when(F.abs(left - right) > 4e-16 * (F.abs(left) + F.abs(right)), left - right).otherwise(exact)
 
 
 def strictly_inside(px: Column, py: Column, edges: Column) -> Column:
     """True when (px, py) is strictly inside the even-odd region of `edges`.
 
-    A point on an edge or vertex is inside nothing. Crossings are counted for
-    a ray towards +x with half-open edge rules, using only the sign of the
-    cross product (no division), so the decision is exact on edge hits.
+    A point on an edge or vertex is inside nothing. Crossings are counted for a ray
+    towards +x with half-open edge rules. Only edges beside the point or around it need
+    to know its side, and that is exact.
     """
     def step(acc, e):
-        cross = _cross(e, px, py)
-        on_edge = ((cross == 0)
-                   & (px >= F.least(e.ax, e.bx)) & (px <= F.greatest(e.ax, e.bx))
-                   & (py >= F.least(e.ay, e.by)) & (py <= F.greatest(e.ay, e.by)))
+        around = ((px >= F.least(e.ax, e.bx)) & (px <= F.greatest(e.ax, e.bx))
+                  & (py >= F.least(e.ay, e.by)) & (py <= F.greatest(e.ay, e.by)))
         straddles = (e.ay > py) != (e.by > py)
-        crosses = straddles & F.when(e.by > e.ay, cross > 0).otherwise(cross < 0)
-        return F.struct((acc.on | on_edge).alias("on"), (acc.odd != crosses).alias("odd"))
+        # an edge wholly to the left or right of the point needs no product
+        crosses = straddles & (px < F.greatest(e.ax, e.bx)) & (
+            (px < F.least(e.ax, e.bx)) | (F.signum(side(e, px, py)) == F.signum(e.by - e.ay)))
+        return F.struct((acc.on | (around & (side(e, px, py) == 0))).alias("on"), (acc.odd != crosses).alias("odd"))
 
     start = F.struct(F.lit(False).alias("on"), F.lit(False).alias("odd"))
     return F.aggregate(edges, start, step, lambda acc: ~acc.on & acc.odd)
