@@ -6,15 +6,21 @@ ids that are no whole numbers too, and the report says which columns were missin
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.attributes import coerce_zone_id
+from tripflow.operators.lineage import checkpointed
+from tripflow.operators.matrix import interval_counts
 from tripflow.operators.od import OD_COLUMNS
-from tripflow.plans.od import matrix_all_flows, od_all_flows
+from tripflow.plans.incremental import scratch_root
+from tripflow.plans.od import FLOWS, matrix_all_flows, od_all_flows
 from tripflow.plans.quality import reconcile_sides, trimmed
 from tripflow.sources.legs import COORDS
-from tripflow.sources.matrix_csv import read_wide_csv
+from tripflow.sources.matrix_csv import read_wide_csv, write_wide_csv
+from tripflow.sources.od_csv import read_od_csv, write_od_csv
 
 #: Stored copies round their coordinates.
 COORD_TOLERANCE = 1e-5
@@ -95,3 +101,44 @@ def golden_differences(spark: SparkSession, folder: str) -> DataFrame:
     both = od.withColumn("table", F.lit("od")).unionByName(
         matrix.withColumn("table", F.lit("matrix")), allowMissingColumns=True)
     return both.select("table", "flow", "leg_id", "CentroidID_O", "CentroidID_D", "dt_15", "generated", "golden")
+
+
+def release_check(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Writes today's OD tables and wide matrices as CSV files and says whether they equal the stored copies.
+
+    One row per flow and table. What counts is what the files hold when read back, and the
+    matrices are made from the OD files. `path` is where the files go, by default a new folder.
+    A difference is reported and never stops the run.
+    """
+    root, source = path or scratch_root(spark, "release"), folder.rstrip("/")
+    today = checkpointed(od_all_flows(spark, folder))
+    tables, matrices = [], []
+    for flow in FLOWS:
+        write_od_csv(today.where(F.col("flow") == flow), f"{root}/{flow}_od")
+        table = read_od_csv(spark, f"{root}/{flow}_od")
+        write_wide_csv(checkpointed(interval_counts(table)), f"{root}/{flow}_matrix")
+        tables.append(table.withColumn("flow", F.lit(flow)))
+        matrices.append(read_wide_csv(spark, f"{root}/{flow}_matrix").withColumn("flow", F.lit(flow)))
+    od, matrix = (reduce(DataFrame.unionByName, parts) for parts in (tables, matrices))
+    od_copy = stored_od(spark, f"{source}/od_golden.parquet")
+    matrix_copy = stored_matrix(spark, f"{source}/matrix_golden.parquet")
+
+    def shape(df: DataFrame, rows, columns) -> DataFrame:
+        return df.groupBy("flow").agg(rows.cast("bigint").alias("rows"), columns.cast("bigint").alias("columns"))
+
+    pairs, intervals = F.count_distinct(F.struct("CentroidID_O", "CentroidID_D")), F.count_distinct("dt_15")
+    width = lambda df: F.lit(len([c for c in df.columns if c != "flow"]))
+    every = F.count(F.lit(1))
+    checked = [
+        ("od", shape(od, every, width(od)), shape(_readable(od_copy, ["flow"]), every, width(od_copy)),
+         od_differences(od, od_copy)),
+        ("matrix", shape(matrix, pairs, intervals), shape(_readable(matrix_copy, CELL), pairs, intervals),
+         matrix_differences(matrix, matrix_copy)),
+    ]
+    found = []
+    for name, ours, stored, differences in checked:
+        flows = spark.createDataFrame([(f, name) for f in FLOWS], "flow string, table string")
+        n = differences.groupBy("flow").agg(every.alias("differing"))
+        found.append(flows.join(ours.toDF("flow", "n_rows", "n_columns"), "flow", "left")
+                     .join(stored.toDF("flow", "golden_rows", "golden_columns"), "flow", "left").join(n, "flow", "left"))
+    return reduce(DataFrame.unionByName, found).fillna(0).withColumn("equal", F.col("differing") == 0)
