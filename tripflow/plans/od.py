@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.timebins import parse_start_time
+from tripflow.operators.lineage import checkpointed
 from tripflow.operators.matrix import daily_counts, interval_counts, left_out_for_time, wide_matrix
 from tripflow.operators.numbering import expand_copies, number_lines, number_rows
 from tripflow.operators.od import FLOW_LAYERS, OD_COLUMNS, od_rows, zone_destinations, zone_origins
@@ -170,8 +171,11 @@ def matrix_all_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_15min_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Internal 15-minute matrix, one row per zone pair and one column per interval."""
-    long = matrix_for(TripTables(spark, folder), ["internal"])
+    """Internal 15-minute matrix, one row per zone pair and one column per interval.
+
+    The long matrix, which is small beside the legs, is stored: labels and cells both come from it.
+    """
+    long = checkpointed(matrix_for(TripTables(spark, folder), ["internal"]))
     return wide_matrix(long).orderBy("CentroidID_O", "CentroidID_D")
 
 
@@ -193,7 +197,6 @@ def matrix_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = No
     from tripflow.plans.incremental import scratch_root
     from tripflow.sources.matrix_csv import read_wide_csv, write_wide_csv
     path = path or f"{scratch_root(spark, 'matrix-csv')}/matrix_15min_int_int"
-    from tripflow.operators.lineage import checkpointed
     write_wide_csv(checkpointed(matrix_for(TripTables(spark, folder), ["internal"])), path)
     return read_wide_csv(spark, path)
 
