@@ -9,9 +9,10 @@ three distributed steps:
    aggregation combines copies map-side, so even a line repeated a billion
    times ships only one partial row per input split.
 2. Lines are cut into chunks of `chunk_lines` consecutive line numbers of one
-   file. Per-chunk totals form a small table (rows / chunk_lines) whose
-   running sum gives each chunk's offset; a window inside each chunk (at most
-   `chunk_lines` rows) gives each line's offset within it.
+   file. Offsets are added up in three levels, each over a few rows at a time:
+   a file's offset from the totals of the files before it (as many rows as
+   Spark lists files), a chunk's from those before it in the same file, and a
+   line's from those before it in the same chunk.
 3. `expand_copies` turns a line back into its `copies` rows. Lines with many
    copies are expanded in blocks spread over tasks, never in one task.
 
@@ -58,13 +59,15 @@ def number_lines(df: DataFrame, group: str = "flow",
              .withColumn("_chunk", F.floor(F.col(line_col) / chunk_lines)))
     chunk_key = [group, file_col, "_chunk"]
     # Small table: one row per chunk, counted map-side from the three key columns alone.
-    # Its running sum per group is the chunk offset.
     chunks = (df.groupBy(group, file_col, F.floor(F.col(line_col) / chunk_lines).alias("_chunk"))
-              .agg(F.count(F.lit(1)).alias("_chunk_rows")))
-    w_group = (Window.partitionBy(group).orderBy(file_col, "_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.select(*chunk_key, F.coalesce(F.sum("_chunk_rows").over(w_group), F.lit(0))
-                           .alias("_chunk_offset"))
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    before = lambda keys, by: F.coalesce(F.sum("_rows").over(
+        Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = (chunks.groupBy(group, file_col).agg(F.sum("_rows").alias("_rows"))
+             .select(group, file_col, before([group], file_col).alias("_file_offset")))
+    chunks = (chunks.select(*chunk_key, before([group, file_col], "_chunk").alias("_in_file"))
+              .join(files, [group, file_col])
+              .select(*chunk_key, (F.col("_file_offset") + F.col("_in_file")).alias("_chunk_offset")))
     w_chunk = (Window.partitionBy(*chunk_key).orderBy(line_col)
                .rowsBetween(Window.unboundedPreceding, -1))
     numbered = lines.withColumn("_in_chunk", F.coalesce(F.sum("copies").over(w_chunk), F.lit(0)))
