@@ -26,11 +26,11 @@ def parse_start_time(text: Column) -> Column:
     """UTC timestamp_ntz of a start-time text, or NULL when it is not valid.
 
     Any offset in the text is ignored: the clock reading is taken as UTC.
-    Fractions are cut (not rounded) to microseconds. Three pattern
-    evaluations per row (trim, shape check, fraction); the fields sit at
-    fixed positions once the text is trimmed.
+    Fractions are cut (not rounded) to microseconds. The fields
+    sit at fixed positions once the text is trimmed; Spark repeats the trimming
+    for each, so it uses no pattern.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     matched = t.rlike(_CORE_PATTERN)
 
     def part(pos: int, n: int) -> Column:
@@ -59,12 +59,6 @@ def floor_interval(ts: Column, minutes: int = 15) -> Column:
     )
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 of a zone-less timestamp, without the session zone."""
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Seconds (with microsecond fraction) since 1970-01-01 of a timestamp_ntz, session-free."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
@@ -84,7 +78,7 @@ def to_local(utc: Column, tz: str = LOCAL_TZ) -> Column:
 
 def utc_offset_minutes(utc: Column, tz: str = LOCAL_TZ) -> Column:
     """Offset of `tz` from UTC at that instant, in minutes (-420 or -480 for US/Pacific)."""
-    return ((_epoch_seconds(to_local(utc, tz)) - _epoch_seconds(utc)) / 60).cast("int")
+    return (to_local(utc, tz) - utc).cast("interval minute").cast("int")
 
 
 def offset_text(minutes: Column) -> Column:
