@@ -13,7 +13,7 @@ import numpy as np
 
 BASE = 64
 VOCABULARY = BASE * BASE
-EDGE, UNKNOWN = 0, 1
+EDGE = 0
 SIDE = 2
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
