@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,12 @@ def group_of(word: Column) -> Column:
     return F.crc32(F.right(word, F.lit(ENDING)).cast("binary")) % GROUPS + 1
 
 
+@lru_cache(1 << 16)
+def _group(ending: str) -> int:
+    """What `group_of` gives for words of this ending."""
+    return zlib.crc32(ending.encode()) % GROUPS + 1
+
+
 @dataclass
 class RareWords:
     """How likely each word is within its group of words without a class of their own.
@@ -112,7 +119,7 @@ class Reader:
         flat, sizes = list(gap), []
         for text in texts:
             words = (text or "").lower().split()
-            ids = [of(w) or zlib.crc32(w[-ENDING:].encode()) % GROUPS + 1 for w in words]
+            ids = [of(w) or _group(w[-ENDING:]) for w in words]
             if others is not None:
                 others.append(" ".join([w for w, i in zip(words, ids) if i <= GROUPS]))
             flat += ids
