@@ -17,6 +17,7 @@ stop, without losing or repeating input.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from tripflow.functions.timebins import floor_interval, local_label, parse_start_time
-from tripflow.operators.lineage import stored_table
+from tripflow.operators.lineage import checkpointed, stored_table
+from tripflow.operators.matrix import countable
 from tripflow.operators.od import od_rows
 from tripflow.operators.spatial import ZoneIndex, join_zone_ids
 from tripflow.sources.legs import LEG_COLUMNS
@@ -45,25 +47,28 @@ def leg_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) ->
             .parquet(landing))
 
 
+def stored_index(index: ZoneIndex) -> ZoneIndex:
+    """The zone index with its cells stored, so that micro-batches don't each build it again."""
+    return replace(index, cells=checkpointed(index.cells))
+
+
 def stream_od(legs: DataFrame, index: ZoneIndex) -> DataFrame:
     """OD rows of streamed legs, with file_name and line_no in place of OBJECTID."""
-    return od_rows(legs, index).select(*STREAM_COLUMNS)
+    return od_rows(legs, stored_index(index)).select(*STREAM_COLUMNS)
 
 
 def stream_interval_counts(legs: DataFrame, index: ZoneIndex) -> DataFrame:
     """Running trips per (flow, O, D, UTC interval) over fully zoned legs with a valid time."""
-    od = od_rows(legs, index)
-    ts = parse_start_time(F.col("start_time"))
-    rows = (od.where(F.col("CentroidID_O").isNotNull() & F.col("CentroidID_D").isNotNull())
-            .withColumn("interval_utc", floor_interval(ts)).where(F.col("interval_utc").isNotNull()))
+    rows = countable(od_rows(legs, stored_index(index))).withColumn("interval_utc", floor_interval(F.col("start_ts")))
     return rows.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
 def stream_arrival_counts(legs: DataFrame, index: ZoneIndex, layer: str = "internal") -> DataFrame:
     """Running legs per (zone id, UTC interval) whose end lies strictly in a zone of `layer`."""
-    ts = parse_start_time(F.col("start_time"))
-    timed = legs.withColumn("interval_utc", floor_interval(ts)).where(F.col("interval_utc").isNotNull())
-    hit = join_zone_ids(timed.select("end_node_lng", "end_node_lat", "interval_utc"), index,
+    # the filter asks for the time, not the interval, which would read the text once for each of its parts
+    timed = legs.withColumn("start_ts", parse_start_time(F.col("start_time"))).where(F.col("start_ts").isNotNull())
+    timed = timed.withColumn("interval_utc", floor_interval(F.col("start_ts")))
+    hit = join_zone_ids(timed.select("end_node_lng", "end_node_lat", "interval_utc"), stored_index(index),
                         "end_node_lng", "end_node_lat", F.lit(layer), "CentroidID")
     return hit.groupBy("CentroidID", "interval_utc").agg(F.count(F.lit(1)).alias("arrivals"))
 
