@@ -308,8 +308,11 @@ def _side_summary(rows: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
 
 
 def _covered(a: Column, b: Column, tol: float, relative: bool) -> Column:
+    """Whether each value in `a` comes near one in `b`; most legs have a single value on both sides."""
     reach = lambda v, w: tol * F.greatest(F.abs(v), F.abs(w)) if relative else F.lit(tol)
-    return F.forall(a, lambda v: F.exists(b, lambda w: F.abs(v - w) <= reach(v, w)))
+    near = lambda v, w: F.abs(v - w) <= reach(v, w)
+    return F.when((F.size(a) == 1) & (F.size(b) == 1), near(F.get(a, F.lit(0)), F.get(b, F.lit(0)))).otherwise(
+        F.forall(a, lambda v: F.exists(b, lambda w: near(v, w))))
 
 
 def reconcile_sides(a: DataFrame, b: DataFrame, keys: list[str], mismatch: str,

@@ -31,28 +31,33 @@ def _labels(long: DataFrame) -> list[str]:
     return [r.dt_15 for r in rows]
 
 
+def _with_zeros(cells: str, n: int):
+    """',count' for each of `n` intervals, from the (idx, count) list of those present, in order of idx."""
+    gap = lambda after, before: F.repeat(F.lit(",0"), after - F.coalesce(before, F.lit(-1)) - 1)
+    filled = F.transform(cells, lambda c, i: F.concat(
+        gap(c["idx"], F.when(i > 0, F.get(cells, i - 1)["idx"])), F.lit(","), c["count"].cast("string")))
+    return F.concat(F.array_join(filled, ""), gap(F.lit(n), F.element_at(cells, -1)["idx"]))
+
+
 def write_wide_csv(long: DataFrame, path: str) -> list[str]:
     """Writes a long matrix (CentroidID_O, CentroidID_D, dt_15, count, interval_utc); returns the labels."""
     spark = long.sparkSession
     labels = _labels(long)
     idx = spark.createDataFrame(list(enumerate(labels)), "idx int, dt_15 string")
     cells = long.join(F.broadcast(idx), "dt_15")
-    pairs = cells.groupBy("CentroidID_O", "CentroidID_D").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "count"))).alias("m"))
     n = len(labels)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                         lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0)).cast("string"))
-    body = pairs.select(F.lit(HEADER_ROWS).alias("_r"), "CentroidID_O", "CentroidID_D",
-                        F.concat_ws(",", F.col("CentroidID_O").cast("string"),
-                                    F.col("CentroidID_D").cast("string"), F.array_join(counts, ",")).alias("value"))
+    body = cells.groupBy("CentroidID_O", "CentroidID_D").agg(
+        F.array_sort(F.collect_list(F.struct("idx", "count"))).alias("cells")).withColumn("_r", F.lit(HEADER_ROWS))
     head = spark.createDataFrame([
         (0, ",," + ",".join(["count"] * n)),
         (1, "dt_15,," + ",".join(labels)),
         (2, "CentroidID_O,CentroidID_D" + "," * n),
     ], "_r int, value string").select("_r", F.lit(None).cast("bigint").alias("CentroidID_O"),
                                       F.lit(None).cast("bigint").alias("CentroidID_D"), "value")
-    lines = head.unionByName(body).orderBy("_r", "CentroidID_O", "CentroidID_D")
-    lines.select("value").write.mode("errorifexists").text(path)
+    lines = head.unionByName(body, allowMissingColumns=True).orderBy("_r", "CentroidID_O", "CentroidID_D")
+    # the long lines are made after sorting, which then moves only the pairs' sparse lists
+    line = F.concat(F.concat_ws(",", "CentroidID_O", "CentroidID_D"), _with_zeros("cells", n))
+    lines.select(F.coalesce("value", line).alias("value")).write.mode("errorifexists").text(path)
     return labels
 
 
@@ -69,17 +74,20 @@ def read_wide_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     With `strict`, a zone id that is not a whole number fails the job; else it reads as null.
     """
     zone_id = _zone_id if strict else coerce_zone_id
-    raw = spark.read.text(path).select(F.split("value", ",").alias("f"))
-    first = F.col("f")[0]
+    raw = spark.read.text(path)
+    # only the counts need the whole line cut up, which has a field for each interval
+    first = F.substring_index("value", ",", 1)
+    second = F.substring_index(F.substring_index("value", ",", 2), ",", -1)
     label_row = raw.where(first == "dt_15").limit(2).collect()
     if len(label_row) != 1:
         raise ValueError("matrix CSV needs exactly one 'dt_15' header row")
-    labels = label_row[0].f[2:]
-    is_header = (((first == "") & (F.col("f")[1] == "")) | (first == "dt_15") | (first == "CentroidID_O"))
-    body = raw.where(~is_header)
+    labels = label_row[0].value.split(",")[2:]
+    is_header = ((first == "") & (second == "")) | (first == "dt_15") | (first == "CentroidID_O")
+    pairs = raw.where(~is_header).select(zone_id(first).alias("CentroidID_O"), zone_id(second).alias("CentroidID_D"), "value")
+    # zeros are left out before cells become rows
+    counts = F.transform(F.slice(F.split("value", ","), 3, len(labels)), lambda c, i: F.struct(i.alias("i"), c.alias("count")))
+    cells = pairs.select("CentroidID_O", "CentroidID_D", F.explode(F.filter(counts, lambda c: c["count"] != "0")).alias("c"))
     lab = F.array(*[F.lit(x) for x in labels])
-    cells = body.select(zone_id(F.col("f")[0]).alias("CentroidID_O"), zone_id(F.col("f")[1]).alias("CentroidID_D"),
-                        F.posexplode(F.slice("f", 3, len(labels))).alias("i", "c"))
-    out = cells.select("CentroidID_O", "CentroidID_D", F.element_at(lab, F.col("i") + 1).alias("dt_15"),
-                       F.col("c").cast("bigint").alias("count"))
+    out = cells.select("CentroidID_O", "CentroidID_D", F.element_at(lab, F.col("c.i") + 1).alias("dt_15"),
+                       F.col("c.count").cast("bigint").alias("count"))
     return out.where(F.col("count") > 0)
